@@ -18,7 +18,6 @@ from shopflow.session import work_path
 from shopflow.sources import landed
 from shopflow.sources.tables import read_table
 
-BUCKETS = 16
 
 
 def _lines(spark, folder):
@@ -80,49 +79,49 @@ def quarantine_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "upsert-orders")
+    root, buckets = work_path(spark, "upsert-orders"), merge.bucket_count(spark)
     table = f"{root}/orders"
     merge.write_keyed_table(read_table(spark, folder, "retail_orders"), table, ["order_id"],
-                            BUCKETS)
-    landing.upsert_orders(spark, _lines(spark, folder), table, BUCKETS, f"{root}/staging")
+                            buckets)
+    landing.upsert_orders(spark, _lines(spark, folder), table, buckets, f"{root}/staging")
     return merge.read_keyed_table(spark, table)
 
 
 def upsert_landed_products(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "upsert-products")
+    root, buckets = work_path(spark, "upsert-products"), merge.bucket_count(spark)
     table = f"{root}/products"
     merge.write_keyed_table(read_table(spark, folder, "products"), table, ["product_id"],
-                            BUCKETS)
-    landing.upsert_products(spark, _lines(spark, folder), table, BUCKETS, f"{root}/staging")
+                            buckets)
+    landing.upsert_products(spark, _lines(spark, folder), table, buckets, f"{root}/staging")
     return merge.read_keyed_table(spark, table)
 
 
 def append_landed_items(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "append-items")
+    root, buckets = work_path(spark, "append-items"), merge.bucket_count(spark)
     table = f"{root}/order_items"
     merge.write_keyed_table(dedupe_lines(read_table(spark, folder, "order_items")), table,
-                            ["order_item_id"], BUCKETS)
-    landing.append_items(spark, _lines(spark, folder), table, BUCKETS, f"{root}/staging")
+                            ["order_item_id"], buckets)
+    landing.append_items(spark, _lines(spark, folder), table, buckets, f"{root}/staging")
     return merge.read_keyed_table(spark, table)
 
 
 def daily_revenue_after_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue kept up to date through a landed batch, rewriting only touched days."""
-    root = work_path(spark, "daily-after-landing")
+    root, buckets = work_path(spark, "daily-after-landing"), merge.bucket_count(spark)
     orders_t, items_t, daily_t = f"{root}/orders", f"{root}/order_items", f"{root}/daily"
     staging = f"{root}/staging"
     lines = _lines(spark, folder)
     merge.write_keyed_table(read_table(spark, folder, "retail_orders"), orders_t, ["order_id"],
-                            BUCKETS)
+                            buckets)
     merge.write_keyed_table(dedupe_lines(read_table(spark, folder, "order_items")), items_t,
-                            ["order_item_id"], BUCKETS)
+                            ["order_item_id"], buckets)
     landing.write_daily_revenue_table(merge.read_keyed_table(spark, orders_t),
                                       merge.read_keyed_table(spark, items_t), daily_t)
     days = landing.touched_days(spark, lines, orders_t, items_t)
     days_path = f"{staging}/touched-days"
     days.write.mode("overwrite").parquet(days_path)
-    landing.upsert_orders(spark, lines, orders_t, BUCKETS, staging)
-    landing.append_items(spark, lines, items_t, BUCKETS, staging)
+    landing.upsert_orders(spark, lines, orders_t, buckets, staging)
+    landing.append_items(spark, lines, items_t, buckets, staging)
     landing.refresh_daily_revenue(spark, spark.read.parquet(days_path), lines, orders_t,
                                   items_t, daily_t, staging)
     return landing.read_daily_revenue_table(spark, daily_t)

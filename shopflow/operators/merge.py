@@ -9,6 +9,10 @@ A merge of a batch of rows:
 4. writes the result to a staging folder, which cuts the lineage back to the table, and
 5. overwrites exactly those partitions from the staging copy (dynamic partition overwrite).
 
+Partitioned writes use the ``rebalance`` hint: rows are clustered by partition value, and
+adaptive execution splits a partition value that is much larger than the others over several
+tasks, so a hot bucket or day does not become one long task.
+
 Steps 2–5 only touch partitions of the batch's keys, so a merge costs in proportion to the touched
 buckets, not the whole table. Merging the same batch twice gives the same table when the rule is
 idempotent (replace-by-key and keep-greatest both are). If a job dies between steps, rerunning the
@@ -25,6 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
+BUCKETS_SETTING = "shopflow.merge.buckets"
+
+
+def bucket_count(spark: SparkSession, default: int = 16) -> int:
+    """Buckets of new keyed tables: the session setting ``shopflow.merge.buckets`` or the default.
+
+    Size it so a bucket holds roughly what one merge should rewrite (e.g. a few hundred MB);
+    a merge rewrites every bucket its batch touches.
+    """
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
 
 def bucket_of(key: list[str], buckets: int) -> Column:
@@ -33,7 +47,7 @@ def bucket_of(key: list[str], buckets: int) -> Column:
 
 def write_keyed_table(df: DataFrame, path: str, key: list[str], buckets: int) -> None:
     """Create (or replace) a keyed table from ``df``."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
+    (df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
@@ -74,8 +88,8 @@ def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key
     cols = [c for c in new.columns]
     merged = rule(old.select(*cols), new.select(*cols))
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    merged.repartition(BUCKET).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
@@ -84,5 +98,5 @@ def recompute_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     """Overwrite the partitions of ``path`` present in ``rows`` (others are left as they are)."""
     staging = f"{staging_root.rstrip('/')}/parts-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(partition_col).write.mode("overwrite")
+    (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))

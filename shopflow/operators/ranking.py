@@ -4,11 +4,13 @@ Per-key winners use ``row_number() == 1`` (or ``<= k``) over a window: Spark pla
 ``WindowGroupLimit`` before the shuffle, so each map task forwards at most k rows per key and a hot
 key never sends all of its rows to one task. Global numbering of a large sort avoids a
 partition-less window (which would pull every row into one task): the sort is range-partitioned,
-each partition numbers its own rows, and a small per-partition count table supplies the offsets.
+each row knows its index within its partition, and a small per-partition count table supplies
+the offsets.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,18 +45,23 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
 def number_sorted(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """All rows of ``df`` numbered 1..n in ``order`` without funnelling them through one task.
 
-    ``order`` must be a total order (end it with a unique key) for numbering to be stable.
+    The sort runs once: each row's index inside its sorted partition comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits, row index in the lower
+    33), and a table of per-partition counts — one row per partition, so it is broadcast —
+    turns that into a global position. The sorted rows are persisted (memory, spilling to disk)
+    because both the counts and the numbering read them. ``order`` must be a total order (end it
+    with a unique key) for the numbering to be stable.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .withColumn("_part", F.spark_partition_id())
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
+    offsets = counts.select(
+        "_part",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per partition of the sort: bounded by the partition count, safe to broadcast.
-    numbered = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    cols = [position] + [c for c in df.columns]
-    return (numbered.withColumn(position, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .select(*cols))
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    numbered = sorted_df.join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_offset") + local + 1).cast("bigint").alias(position),
+                           *df.columns)
