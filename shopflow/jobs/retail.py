@@ -162,3 +162,11 @@ def revenue_share(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("total_revenue") != 0,
                F.col("subtotal").cast("double") / F.col("total_revenue").cast("double"))
         .alias("share"))
+
+
+DAILY_COUNT_LABELS = ["Order Date", "Number of Orders"]
+
+
+def daily_order_count_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily order counts under display names (names may contain spaces), for a report."""
+    return retail.daily_order_count(_orders(spark, folder)).toDF(*DAILY_COUNT_LABELS)
