@@ -83,3 +83,13 @@ def format_label(text: str | Column, value: str | Column) -> Column:
 def fold_sum(arr: str | Column, zero: Column) -> Column:
     """Sum of an array's elements starting from ``zero`` (its type is the result type)."""
     return F.aggregate(_c(arr), zero, lambda acc, x: acc + x)
+
+
+def utc_wall_clock(col: str | Column) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock time without zone, whatever the session zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(col).cast("timestamp_ntz"))
+
+
+def utc_date(col: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    return F.to_date(utc_wall_clock(col))
