@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shopflow.session import build_session, checkpoint_root  # noqa: E402
+from shopflow.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
