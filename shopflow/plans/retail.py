@@ -239,3 +239,8 @@ FROM (SELECT CAST(o.order_date AS DATE) AS order_date, CAST(SUM(i.subtotal) AS D
       WHERE o.order_date IS NOT NULL GROUP BY 1)
 ORDER BY position LIMIT 10
 """
+
+DAILY_ORDER_COUNT_LABELLED_SQL = """
+SELECT CAST(order_date AS DATE) AS "Order Date", COUNT(*) AS "Number of Orders"
+FROM retail_orders WHERE order_date IS NOT NULL GROUP BY 1
+"""
