@@ -57,6 +57,10 @@ def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.monthly_cohort_retention(read_table(spark, folder, "retail_orders"))
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_rate(read_table(spark, folder, "retail_orders"))
+
+
 def average_order_value_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return customers.average_order_value_by_status(
         *_t(spark, folder, "retail_orders", "order_items"))

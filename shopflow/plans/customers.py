@@ -73,6 +73,31 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", "months_after", "active", "cohort_size")
 
 
+def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
+    """Per month of first order: new customers, how many order again within ``days`` days of
+    their first order, and that share.
+
+    First orders come from a partially aggregated minimum per customer; repeat orders are found
+    by joining orders to those first dates (a join that adaptive execution splits for a customer
+    with a very large share of orders) and reduced to distinct customers.
+    """
+    dated = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("customer_id", "order_date"))
+    first = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+    repeaters = (dated.join(first, "customer_id")
+                 .where((F.col("order_date") > F.col("first_order"))
+                        & (F.col("order_date") <= F.col("first_order")
+                           + F.make_interval(days=F.lit(days))))
+                 .select("customer_id").distinct().withColumn("_repeat", F.lit(1)))
+    per_customer = first.join(repeaters, "customer_id", "left").select(
+        F.trunc(calendar_date("first_order"), "month").alias("first_month"),
+        F.coalesce("_repeat", F.lit(0)).alias("_repeat"))
+    return per_customer.groupBy("first_month").agg(
+        F.count(F.lit(1)).alias("new_customers"),
+        F.sum("_repeat").cast("bigint").alias("repeat_customers")).withColumn(
+        "repeat_rate", F.col("repeat_customers") / F.col("new_customers"))
+
+
 def average_order_value_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, item revenue and revenue per order for each normalized status."""
     rows = (orders.select("order_id", normalize_status("order_status").alias("status"))
@@ -192,3 +217,15 @@ SELECT a.order_date,
 FROM d a LEFT JOIN d b ON b.order_date BETWEEN a.order_date - INTERVAL 6 DAY AND a.order_date
 GROUP BY 1
 """
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH d AS (SELECT customer_id, order_date FROM retail_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(order_date) AS first_order FROM d GROUP BY 1),
+r AS (SELECT DISTINCT d.customer_id FROM d JOIN f ON d.customer_id = f.customer_id
+      WHERE d.order_date > f.first_order AND d.order_date <= f.first_order + INTERVAL 90 DAY)
+SELECT CAST(date_trunc('month', f.first_order) AS DATE) AS first_month,
+       COUNT(*) AS new_customers, COUNT(r.customer_id) AS repeat_customers,
+       COUNT(r.customer_id) / COUNT(*) AS repeat_rate
+FROM f LEFT JOIN r ON f.customer_id = r.customer_id GROUP BY 1
+"""
