@@ -91,12 +91,3 @@ def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-
-
-def recompute_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
-                         staging_root: str) -> None:
-    """Overwrite the partitions of ``path`` present in ``rows`` (others are left as they are)."""
-    staging = f"{staging_root.rstrip('/')}/parts-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
