@@ -81,3 +81,19 @@ def test_laws_on_odd_tables(spark, odd):
               .unionByName(landing.parse_landed_products(spark, odd).select("line_id")))
     assert parsed.join(q, "line_id").count() == 0
     assert parsed.count() + q.count() <= lines.count()
+
+
+def test_revenue_and_count_invariants(spark, odd):
+    from shopflow.jobs import analytics
+    orders = read_table(spark, odd, "retail_orders")
+    items = read_table(spark, odd, "order_items")
+    total = retail.total_revenue(spark, odd).first()[0]
+    daily = retail.daily_revenue(spark, odd).agg(F.sum("revenue")).first()[0] or 0
+    orphans = analytics.orphan_order_items(spark, odd).agg(F.sum("subtotal")).first()[0] or 0
+    undated = (items.join(orders.where(F.col("order_date").isNull()).select("order_id"),
+                          "order_id").agg(F.sum("subtotal")).first()[0] or 0)
+    assert daily + orphans + undated == total
+    dated = orders.where(F.col("order_date").isNotNull()).count()
+    assert retail.daily_order_count(spark, odd).agg(F.sum("order_count")).first()[0] == dated
+    normalized = retail.orders_by_status_normalized(spark, odd)
+    assert normalized.agg(F.sum("order_count")).first()[0] == orders.count()
