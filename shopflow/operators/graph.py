@@ -1,8 +1,10 @@
 """Connected components of an edge list by iterative minimum-label propagation.
 
 Each round, every vertex takes the smallest label among itself and its neighbours (a join and a
-grouped min, both distributed). Rounds continue until no label changes; the number of rounds is
-bounded by the graph's diameter. Lineage is cut every few rounds with a reliable checkpoint in the
+grouped min, both distributed), then the label of its label (pointer jumping, one more join),
+which shortens long chains geometrically. Rounds continue until no label changes; labels only
+decrease and always name a vertex of the same component, so the fixed point is the component's
+smallest vertex. Lineage is cut every few rounds with a reliable checkpoint in the
 session's checkpoint folder, so a lost executor recomputes from the last checkpoint rather than
 from the first round.
 """
@@ -31,9 +33,15 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4,
         proposals = und.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), F.col("component").alias("proposed"))
         best = proposals.groupBy("vertex").agg(F.min("proposed").alias("proposed"))
-        updated = labels.join(best, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("proposed", "component")).alias("component"),
-            F.col("component").alias("_old"))
+        stepped = labels.join(best, "vertex", "left").select(
+            "vertex", F.col("component").alias("_old"),
+            F.least("component", F.coalesce("proposed", "component")).alias("component"))
+        # Pointer jumping: a vertex also takes its label's own label, which halves long chains.
+        jump = labels.select(F.col("vertex").alias("component"),
+                             F.col("component").alias("_jump"))
+        updated = stepped.join(jump, "component", "left").select(
+            "vertex", F.least("component", F.coalesce("_jump", "component")).alias("component"),
+            "_old")
         if round_no % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:
