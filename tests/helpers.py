@@ -6,7 +6,10 @@ import datetime
 import decimal
 import math
 
+import os
+
 import duckdb
+import pytest
 
 TABLES = ["retail_orders", "order_items", "products", "categories", "departments",
           "landed_lines", "order_messages", "text_lines"]
@@ -60,3 +63,11 @@ def assert_same(got, want):
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
     for a, b in zip(got, want):
         assert _close(a, b), f"{a} != {b}"
+
+
+def scale_dir(data_dir: str, scale: str) -> str:
+    """The folder of one scale; tests of a scale whose tables are not present are skipped."""
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under {data_dir}")
+    return folder

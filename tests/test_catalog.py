@@ -9,13 +9,14 @@ import tempfile
 import textwrap
 import uuid
 
+from helpers import scale_dir
 from shopflow.session import work_path
 from shopflow.sources import files
 from shopflow.sources.tables import read_table
 
 
 def test_catalog_table_round_trip_in_session_catalog(spark, data_dir):
-    orders = read_table(spark, os.path.join(data_dir, "odd"), "retail_orders")
+    orders = read_table(spark, scale_dir(data_dir, "odd"), "retail_orders")
     name = f"orders_{uuid.uuid4().hex[:8]}"
     orders.write.option("path", work_path(spark, "catalog")).saveAsTable(name)
     back = files.read_catalog_table(spark, name)

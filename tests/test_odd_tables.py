@@ -3,11 +3,10 @@ columns; jobs without a SQL statement are checked here for running and for their
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import scale_dir
 from shopflow.jobs import analytics, io, landing, retail, streams
 from shopflow.sources.tables import read_table
 
@@ -43,7 +42,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def odd(data_dir):
-    return os.path.join(data_dir, "odd")
+    return scale_dir(data_dir, "odd")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
