@@ -24,10 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
 def register_tables(spark: SparkSession, folder: str, names: list[str],
                     prefix: str = "") -> dict[str, str]:
     """Register tables as temporary views so that catalog-reading jobs find them by name."""
