@@ -117,7 +117,7 @@ def daily_revenue_after_landing(spark: SparkSession, folder: str) -> DataFrame:
                             ["order_item_id"], buckets)
     landing.write_daily_revenue_table(merge.read_keyed_table(spark, orders_t),
                                       merge.read_keyed_table(spark, items_t), daily_t)
-    days = landing.touched_days(spark, lines, orders_t, items_t)
+    days = landing.touched_days(spark, lines, orders_t)
     days_path = f"{staging}/touched-days"
     days.write.mode("overwrite").parquet(days_path)
     landing.upsert_orders(spark, lines, orders_t, buckets, staging)
