@@ -59,7 +59,8 @@ def parse_money(col: str | Column) -> Column:
 
 
 def parse_order_time(col: str | Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.fraction]`` as TIMESTAMP_NTZ, else null (also for impossible dates)."""
+    """``yyyy-MM-dd HH:mm:ss[.fraction]`` as TIMESTAMP_NTZ; null otherwise or for impossible
+    dates."""
     c = _c(col)
     return F.when(F.regexp_like(c, F.lit(ORDER_TIME_TEXT)), c.try_cast("timestamp_ntz"))
 
