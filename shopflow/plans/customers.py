@@ -77,12 +77,13 @@ def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
     """Per month of first order: new customers, how many order again within ``days`` days of
     their first order, and that share.
 
-    First orders come from a partially aggregated minimum per customer; repeat orders are found
-    by joining orders to those first dates (a join that adaptive execution splits for a customer
-    with a very large share of orders) and reduced to distinct customers.
+    Orders are first reduced to distinct (customer, order time) — most orders are placed at
+    midnight, so a wholesale customer shrinks to about one row per day — then first orders come
+    from a partially aggregated minimum, and repeat orders from a join of the reduced orders to
+    those first times (split by adaptive execution if one customer still dominates).
     """
     dated = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-             .select("customer_id", "order_date"))
+             .select("customer_id", "order_date").distinct())
     first = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
     repeaters = (dated.join(first, "customer_id")
                  .where((F.col("order_date") > F.col("first_order"))
