@@ -48,7 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder, which is then set as the checkpoint dir; a cluster session without it is an
     error, since a machine-local folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        # A remote (Spark Connect) session: only its configuration is visible.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
