@@ -170,3 +170,54 @@ DAILY_COUNT_LABELS = ["Order Date", "Number of Orders"]
 def daily_order_count_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order counts under display names (names may contain spaces), for a report."""
     return retail.daily_order_count(_orders(spark, folder)).toDF(*DAILY_COUNT_LABELS)
+
+
+# DuckDB statements stating the same results over the tables registered under their own names.
+ORDER_KEYED_RECORDS_SQL = """
+SELECT order_id, order_status, CAST(1 AS INTEGER) AS one FROM retail_orders
+"""
+
+REVENUE_FIRST_BY_DAY_SQL = """
+SELECT CAST(SUM(i.subtotal) AS DECIMAL(38,2)) AS amount, CAST(o.order_date AS DATE) AS day
+FROM retail_orders o JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_date IS NOT NULL GROUP BY 2
+"""
+
+LARGER_OF_SUBTOTAL_AND_PRICE_SQL = """
+SELECT order_item_id, subtotal, product_price,
+       CASE WHEN subtotal IS NULL OR product_price IS NULL THEN NULL
+            WHEN subtotal > product_price THEN subtotal ELSE product_price END AS larger
+FROM order_items
+"""
+
+REVENUE_SHARE_SQL = """
+WITH t AS (SELECT CAST(SUM(subtotal) AS DECIMAL(38,2)) AS total_revenue FROM order_items)
+SELECT i.order_item_id, i.subtotal, t.total_revenue,
+       CASE WHEN t.total_revenue <> 0
+            THEN CAST(i.subtotal AS DOUBLE) / CAST(t.total_revenue AS DOUBLE) END AS share
+FROM order_items i, t
+"""
+
+LINES_PER_PRODUCT_SQL = "SELECT product_id, COUNT(*) AS lines FROM order_items GROUP BY 1"
+
+ORDER_SUBTOTAL_LISTS_SQL = """
+SELECT order_id, COALESCE(list(subtotal ORDER BY subtotal) FILTER (WHERE subtotal IS NOT NULL),
+                          []) AS subtotals
+FROM order_items GROUP BY 1
+"""
+
+ORDER_SUBTOTAL_TOTALS_SQL = """
+SELECT order_id, CAST(COALESCE(SUM(subtotal), 0) AS DECIMAL(38,2)) AS total
+FROM order_items GROUP BY 1
+"""
+
+LARGEST_LINE_SQL = """
+SELECT * FROM order_items WHERE subtotal IS NOT NULL
+ORDER BY subtotal DESC, order_item_id LIMIT 1
+"""
+
+LARGEST_LINE_PER_ORDER_SQL = """
+SELECT order_id, order_item_id, product_id, quantity, subtotal, product_price
+FROM order_items WHERE subtotal IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY subtotal DESC, order_item_id) = 1
+"""
