@@ -221,3 +221,9 @@ SELECT order_id, order_item_id, product_id, quantity, subtotal, product_price
 FROM order_items WHERE subtotal IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY subtotal DESC, order_item_id) = 1
 """
+
+NESTED_ITEM_LINES_SQL = """
+SELECT order_id, {'order_item_id': order_item_id, 'product_id': product_id,
+                  'quantity': quantity, 'subtotal': subtotal} AS line
+FROM order_items
+"""
