@@ -10,7 +10,7 @@ import pytest
 
 from test_against_sql import CASES
 
-ATTACHES_ONE_ROW = {"average_revenue", "customer_rfm", "association_rules"}
+ATTACHES_ONE_ROW = {"average_revenue", "customer_rfm", "association_rules", "revenue_share"}
 USES_PYTHON = {"word_count_normalized", "word_count_per_file", "top_words"}
 
 
