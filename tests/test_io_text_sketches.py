@@ -40,6 +40,11 @@ def test_typed_csv_is_strict_by_default(spark):
         fh.write("1,2,3,4,5.00,1.25\n2,2,3,x,5.00,1.25\n3,2,3\n")
     with pytest.raises(Exception):
         files.read_csv_typed(spark, path, schemas.ORDER_ITEMS).collect()
+    # The bad quantity fails the load even when only other columns are read, or none.
+    with pytest.raises(Exception):
+        files.read_csv_typed(spark, path, schemas.ORDER_ITEMS).select("order_id").collect()
+    with pytest.raises(Exception):
+        files.read_csv_typed(spark, path, schemas.ORDER_ITEMS).count()
     loose = files.read_csv_typed(spark, path, schemas.ORDER_ITEMS, strict=False).collect()
     assert len(loose) == 3 and loose[0]["subtotal"] == D("5.00")
 
