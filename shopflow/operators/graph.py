@@ -1,12 +1,12 @@
-"""Connected components of an edge list by iterative minimum-label propagation.
-
-Each round, every vertex takes the smallest label among itself and its neighbours (a join and a
-grouped min, both distributed), then the label of its label (pointer jumping, one more join),
-which shortens long chains geometrically. Rounds continue until no label changes; labels only
-decrease and always name a vertex of the same component, so the fixed point is the component's
-smallest vertex. Lineage is cut every few rounds with a reliable checkpoint in the
-session's checkpoint folder, so a lost executor recomputes from the last checkpoint rather than
-from the first round.
+"""Connected components of an edge list by alternating star operations.
+
+The "large star" step links every greater neighbour of a vertex to the smallest vertex around it;
+the "small star" step does the same for the smaller neighbours. Each is a grouped minimum and a
+join, and components shrink to stars around their smallest vertex in a few rounds, long chains
+included. Rounds go on until the edges no longer change, so the result is always complete. A
+vertex with very many neighbours is only joined to its own minimum, which skew splitting can spread
+over tasks. Lineage is cut every round with a reliable checkpoint in the session's checkpoint
+folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,40 +17,46 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4,
-                         max_rounds: int = 1000) -> DataFrame:
-    """``(vertex, component)`` where component is the smallest vertex id reachable."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = und.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("component")) \
-        .withColumnRenamed("src", "vertex")
-    labels = labels.checkpoint()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        proposals = und.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("component").alias("proposed"))
-        best = proposals.groupBy("vertex").agg(F.min("proposed").alias("proposed"))
-        stepped = labels.join(best, "vertex", "left").select(
-            "vertex", F.col("component").alias("_old"),
-            F.least("component", F.coalesce("proposed", "component")).alias("component"))
-        # Pointer jumping: a vertex also takes its label's own label, which halves long chains.
-        jump = labels.select(F.col("vertex").alias("component"),
-                             F.col("component").alias("_jump"))
-        updated = stepped.join(jump, "component", "left").select(
-            "vertex", F.least("component", F.coalesce("_jump", "component")).alias("component"),
-            "_old")
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("component") != F.col("_old")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("vertex", "component")
-        if changed == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` where component is the smallest vertex id reachable.
+
+    Edges with a null end are left out. A vertex linked only to itself is a component of its own.
+    """
+    checkpoint_root(edges.sparkSession)
+    ends = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    links = _downward(ends).checkpoint()
+    state = _fingerprint(links)
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        previous, state = state, _fingerprint(links)
+        if state == previous:
             break
-    return labels
+    loops = ends.where("src = dst")
+    return (links.unionByName(links.select(F.col("dst").alias("src"), "dst")).unionByName(loops)
+            .groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("component")))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the greater to the smaller end."""
+    return edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"),
+                                            F.least("src", "dst").alias("dst")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return both.join(lowest, "src").where("dst > src").select(
+        F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = links.join(lowest, "src").where("dst > low").select(
+        F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(lowest.withColumnRenamed("low", "dst")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes: equal for equal sets of edges."""
+    mixed = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(links.agg(F.count("src"), F.sum(mixed)).first())

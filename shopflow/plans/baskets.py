@@ -62,12 +62,11 @@ def association_rules(items: DataFrame, min_orders: int = 20) -> DataFrame:
         (confidence / (F.col("n_b") / F.col("_n"))).cast("double").alias("lift"))
 
 
-def product_copurchase_components(items: DataFrame, min_orders: int = 20,
-                                  checkpoint_every: int = 4) -> DataFrame:
+def product_copurchase_components(items: DataFrame, min_orders: int = 20) -> DataFrame:
     """Each product of a frequent pair with the smallest product id reachable through pairs."""
     pairs = basket_pair_counts(items, min_orders)
     edges = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
-    comp = connected_components(edges, checkpoint_every=checkpoint_every)
+    comp = connected_components(edges)
     return comp.select(F.col("vertex").alias("product_id"), "component")
 
 
