@@ -52,7 +52,13 @@ def located(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Column]:
 def absorb(spark: SparkSession, keys_path: str, state_path: str) -> None:
     """Take all fingerprint files not seen before into the keyed state at ``state_path``."""
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in {
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+            # Without this, each of many small stores holds megabytes of empty disk.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+            "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+    }.items():
+        session.conf.set(name, value)
     schema = session.read.parquet(keys_path).schema
     query = (session.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
              .parquet(keys_path)
