@@ -223,7 +223,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     register_warc(spark)
     path = work_path(spark, "warc")
     records = archive_records(read_table(spark, folder, "pages"), "2025-01-01T00:00:00Z")
-    records.write.format("warc").mode("append").save(path)
+    records.write.format("warc").option("compression", "gzip").mode("append").save(path)
     page = F.regexp_extract("record_id", r"^urn:page:(-?\d+)$", 1).try_cast("long")
     holder = F.regexp_extract("refers_to", r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return spark.read.format("warc").load(path).select(
