@@ -102,14 +102,12 @@ def settle(blocks: DataFrame, anywhere: bool) -> DataFrame:
     classes = blocks.groupBy("core", "whole").agg(F.min("rank").alias("first"),
                                                   F.count(F.lit(1)).alias("copies"))
     cores = classes.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("mixed"))
-    known = classes.where("copies > 1").select("core", "whole", "first", "copies")
+    known = classes.join(cores, "core").where("copies > 1 OR mixed")
     repeated = F.col("copies") > 1 if anywhere else F.col("rank") > F.col("first")
-    found = (blocks.join(known, ["core", "whole"], "left")
-             .withColumn("repeated", F.coalesce(repeated, F.lit(False)))
-             .withColumn("lowest", F.col("rank") == F.coalesce("first", "rank")))
-    return (found.join(cores.where("mixed"), "core", "left")
-            .withColumn("open", F.col("lowest") & F.col("mixed").isNotNull())
-            .where("repeated OR open").drop("first", "copies", "lowest", "mixed"))
+    return (blocks.join(known, ["core", "whole"])
+            .withColumn("repeated", repeated)
+            .withColumn("open", F.col("mixed") & (F.col("rank") == F.col("first")))
+            .where("repeated OR open").drop("first", "copies", "mixed"))
 
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length: int, gram: int,
@@ -132,10 +130,14 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
         for piece in slices(batches, "text"):
             rows = []
             for key, text, blocks in zip(*(c.to_pylist() for c in piece.columns)):
-                own = symbols(text)
-                rows += [{**b, "key": key,
-                          "content": own.slice(b["start"], b["start"] + b["n"] + length - 1)}
-                         for b in blocks]
+                own, seen = symbols(text), {}
+                for b in blocks:
+                    content = own.slice(b["start"], b["start"] + b["n"] + length - 1)
+                    if known := seen.get((content, b["n"], b["anchor"])):
+                        known["shifts"].append(b["start"] - known["start"])
+                    else:
+                        rows.append({**b, "key": key, "content": content, "shifts": [0]})
+                        seen[content, b["n"], b["anchor"]] = rows[-1]
             yield pa.RecordBatch.from_pylist(rows, schema=context_schema)
 
     def split(size: int):
@@ -146,7 +148,8 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
                 for b in piece.to_pylist():
                     values = symbols(b["content"]).values
                     for at, n in ([(0, b["n"])] if b["pieces"] is None else
-                                  [(p["start"] - b["start"], p["n"]) for p in b["pieces"]]):
+                                  [(p["start"] - b["start"], p["n"]) for p in b["pieces"]
+                                   if 0 <= p["start"] - b["start"] < b["n"]]):
                         part = split_block(values[at:at + n + length - 1], n, b["anchor"] - at,
                                            length, size)
                         found.append(_rows(part, b["key"], None if anywhere else b["rank"],
@@ -156,7 +159,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
 
     context_schema = pa.schema([("key", pa.int64()), ("rank", pa.int64()), ("start", pa.int64()),
                                 ("n", pa.int64()), ("anchor", pa.int64()),
-                                ("content", pa.binary())])
+                                ("content", pa.binary()), ("shifts", pa.list_(pa.int64()))])
     docs.select("key", "rank", "text").mapInArrow(cut, BLOCKS).write.parquet(f"{run}/blocks")
     settle(spark.read.parquet(f"{run}/blocks"), anywhere).write.parquet(f"{run}/settled")
     settled = spark.read.parquet(f"{run}/settled")
@@ -165,8 +168,8 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
     wanted = settled.where("open").groupBy("key").agg(F.collect_set(F.struct(
         "start", "n", "rank", (F.col("anchor") - F.col("start")).alias("anchor"))).alias("blocks"))
     docs.select("key", "text").join(wanted, "key").mapInArrow(
-        contexts, "key long, rank long, start long, n long, anchor long, content binary"
-    ).write.parquet(f"{run}/contexts")
+        contexts, "key long, rank long, start long, n long, anchor long, content binary, "
+                  "shifts array<long>").write.parquet(f"{run}/contexts")
     content = spark.read.parquet(f"{run}/contexts")
 
     whole = content.withColumn("pieces", F.lit(None).cast("array<struct<start:long,n:long>>"))
@@ -174,17 +177,22 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
     settle(spark.read.parquet(f"{run}/pieces"), anywhere).write.parquet(f"{run}/settled-pieces")
     pieces = spark.read.parquet(f"{run}/settled-pieces")
 
-    left = pieces.where("open").select("key", F.struct("start", "n").alias("piece"))
-    close = content.join(left, (content["key"] == left["key"])
-                         & F.col("piece.start").between(F.col("start"),
-                                                        F.col("start") + F.col("n") - 1))
-    singles = close.select(content["key"], "rank", "start", "n", "anchor", "content",
-                           F.array("piece").alias("pieces"))
-    singles.mapInArrow(split(1), BLOCKS).write.parquet(f"{run}/windows")
+    # Pieces and windows belong to the block with the same anchor.
+    anchor = F.col("start") + F.col("anchor")
+    left = pieces.where("open").groupBy("key", anchor.alias("at")).agg(
+        F.collect_set(F.struct("start", "n")).alias("pieces"))
+    close = content.withColumn("at", anchor).join(left, ["key", "at"]).select(
+        *whole.columns)
+    close.mapInArrow(split(1), BLOCKS).write.parquet(f"{run}/windows")
     windows = settle(spark.read.parquet(f"{run}/windows"), anywhere)
-    return (settled.where("repeated").select("key", "start", "n")
-            .unionByName(pieces.where("repeated").select("key", "start", "n"))
-            .unionByName(windows.where("repeated").select("key", "start", "n")))
+
+    # A block that stands several times in a document was looked at once.
+    places = content.select("key", anchor.alias("at"), F.explode("shifts").alias("shift"))
+    inner = pieces.unionByName(windows).where("repeated").select("key", "start", "n",
+                                                                 anchor.alias("at"))
+    return settled.where("repeated").select("key", "start", "n").unionByName(
+        inner.join(places, ["key", "at"]).select(
+            "key", (F.col("start") + F.col("shift")).alias("start"), "n"))
 
 
 RESULT = "doc_id long, n_symbols long, n_removed long, n_spans long, kept_sha256 string, kept string"
