@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal with at most two fraction digits, as money is written in the export files.
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # yyyy-MM-dd HH:mm:ss with an optional dot and fraction digits.
-ORDER_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+ORDER_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -33,7 +33,7 @@ def field_at(fields: str | Column, i: int) -> Column:
 
 def strip_carriage_return(col: str | Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_c(col), "\r$", "")
+    return F.regexp_replace(_c(col), r"\r\z", "")
 
 
 def is_blank(col: str | Column) -> Column:

@@ -1,6 +1,8 @@
 """Keyed tables on plain Parquet with in-place merges (upserts) that rewrite only what changed.
 
-A keyed table is a Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
+A keyed table is a Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. The
+number of buckets is itself an outer partition column, so it stays that of the table whatever the
+session's setting becomes.
 A merge of a batch of rows:
 
 1. finds the buckets the batch touches (at most ``buckets`` values, so that list is bounded);
@@ -15,8 +17,9 @@ tasks, so a hot bucket or day does not become one long task.
 
 Steps 2–5 only touch partitions of the batch's keys, so a merge costs in proportion to the touched
 buckets, not the whole table. Merging the same batch twice gives the same table when the rule is
-idempotent (replace-by-key and keep-greatest both are). If a job dies between steps, rerunning the
-merge repeats it from the table's committed partitions.
+idempotent (replace-by-key and keep-greatest both are). A job that dies before step 5 leaves the
+table as it was. One that dies within step 5 may have removed a bucket whose new rows are then only
+in the staging folder, which is never deleted here.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
+BUCKETS = "_buckets"
 BUCKETS_SETTING = "shopflow.merge.buckets"
 
 
@@ -47,12 +51,13 @@ def bucket_of(key: list[str], buckets: int) -> Column:
 
 def write_keyed_table(df: DataFrame, path: str, key: list[str], buckets: int) -> None:
     """Create (or replace) a keyed table from ``df``."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    (df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
+     .hint("rebalance", BUCKET)
+     .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
 def replace_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -69,25 +74,46 @@ def insert_missing(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame
     return rule
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if the folder is missing or has no files yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    table = read_if_written(spark, path)
+    if table is not None and not {BUCKETS, BUCKET} <= set(table.columns):
+        raise ValueError(f"{path} is not a keyed table")
+    return None if table is None or table.isEmpty() else table
+
+
 def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
                            buckets: int, staging_root: str,
                            rule: Callable[[DataFrame, DataFrame], DataFrame] | None = None
                            ) -> None:
-    """Merge ``batch`` (one row per key) into the keyed table at ``path``."""
+    """Merge ``batch`` (one row per key) into the keyed table at ``path``.
+
+    ``buckets`` counts for a table that has no rows yet. A folder that holds other files than a
+    keyed table's is refused.
+    """
     rule = rule or replace_by_key(key)
-    new = batch.withColumn(BUCKET, bucket_of(key, buckets))
+    table = _existing(spark, path)
+    if table is not None:
+        buckets = table.select(BUCKETS).first()[0]
+    new = batch.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
     # At most `buckets` distinct values: a bounded list to prune the table's partitions.
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    try:
-        table = spark.read.parquet(path)
-        old = table.where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        old = spark.createDataFrame([], new.schema)
+    old = (spark.createDataFrame([], new.schema) if table is None
+           else table.where(F.col(BUCKET).isin(touched)))
     cols = [c for c in new.columns]
     merged = rule(old.select(*cols), new.select(*cols))
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))

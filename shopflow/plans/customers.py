@@ -75,18 +75,18 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
 
 def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
     """Per month of first order: new customers, how many order again within ``days`` days of
-    their first order, and that share.
+    their first order, and that share. A second order at the time of the first one counts.
 
-    Orders are first reduced to distinct (customer, order time) — most orders are placed at
-    midnight, so a wholesale customer shrinks to about one row per day — then first orders come
-    from a partially aggregated minimum, and repeat orders from a join of the reduced orders to
-    those first times (split by adaptive execution if one customer still dominates).
+    Orders are first counted per customer and order time — most orders are placed at midnight, so
+    a wholesale customer shrinks to about one row per day — then first orders come from a
+    partially aggregated minimum, and repeat orders from a join of the counts to those first times
+    (split by adaptive execution if one customer still dominates).
     """
     dated = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-             .select("customer_id", "order_date").distinct())
+             .groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders")))
     first = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
     repeaters = (dated.join(first, "customer_id")
-                 .where((F.col("order_date") > F.col("first_order"))
+                 .where(((F.col("order_date") > F.col("first_order")) | (F.col("_orders") > 1))
                         & (F.col("order_date") <= F.col("first_order")
                            + F.make_interval(days=F.lit(days))))
                  .select("customer_id").distinct().withColumn("_repeat", F.lit(1)))
@@ -223,8 +223,8 @@ REPEAT_PURCHASE_RATE_SQL = """
 WITH d AS (SELECT customer_id, order_date FROM retail_orders
            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
 f AS (SELECT customer_id, MIN(order_date) AS first_order FROM d GROUP BY 1),
-r AS (SELECT DISTINCT d.customer_id FROM d JOIN f ON d.customer_id = f.customer_id
-      WHERE d.order_date > f.first_order AND d.order_date <= f.first_order + INTERVAL 90 DAY)
+r AS (SELECT d.customer_id FROM d JOIN f ON d.customer_id = f.customer_id
+      WHERE d.order_date <= f.first_order + INTERVAL 90 DAY GROUP BY 1 HAVING COUNT(*) > 1)
 SELECT CAST(date_trunc('month', f.first_order) AS DATE) AS first_month,
        COUNT(*) AS new_customers, COUNT(r.customer_id) AS repeat_customers,
        COUNT(r.customer_id) / COUNT(*) AS repeat_rate
