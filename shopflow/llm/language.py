@@ -229,8 +229,8 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
     return annotate(docs, text_col, RESULT, prepare, keep)
 
 
-def keep_known_languages(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """``docs`` without rows that have no language, or none that makes up ``least_share``.
+def keep_known_languages(docs: DataFrame, least_share: float = 0.0) -> DataFrame:
+    """``docs`` without rows that have no language, or none that makes up ``least_share`` of them.
 
     The model learns from the rows that state a language. All columns are kept as they are.
     """
