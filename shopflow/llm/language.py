@@ -230,7 +230,7 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
 
 
 def keep_known_languages(docs: DataFrame, least_share: float = 0.0) -> DataFrame:
-    """``docs`` without rows that have no language, or none that makes up ``least_share`` of them.
+    """``docs`` without rows that have no language, or none that makes up that share.
 
     The model learns from the rows that state a language. All columns are kept as they are.
     """
