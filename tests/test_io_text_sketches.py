@@ -150,3 +150,10 @@ def test_pivot_and_dedupe(spark, data_dir):
     once = quality.dedupe_lines(items)
     assert sorted(quality.dedupe_lines(once).collect()) == sorted(once.collect())
     assert once.count() == items.select("order_item_id").distinct().count()
+
+
+def test_column_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a long, b string")
+    got = quality.column_profile({"t": empty, "u": spark.createDataFrame([(None,)], "c long")})
+    assert sorted(map(tuple, got.collect())) == [
+        ("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0), ("u", "c", 1, 1, 0)]
