@@ -13,9 +13,5 @@ def money_sum(col: str | Column) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
-def money(col: str | Column) -> Column:
-    return F.col(col).cast(MONEY_SUM) if isinstance(col, str) else col.cast(MONEY_SUM)
-
-
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY_SUM)

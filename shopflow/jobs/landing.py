@@ -83,7 +83,8 @@ def upsert_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{root}/orders"
     merge.write_keyed_table(read_table(spark, folder, "retail_orders"), table, ["order_id"],
                             buckets)
-    landing.upsert_orders(spark, _lines(spark, folder), table, buckets, f"{root}/staging")
+    landing.upsert_orders(spark, _lines(spark, folder), table, buckets, f"{root}/staging",
+                          f"{root}/quarantine")
     return merge.read_keyed_table(spark, table)
 
 

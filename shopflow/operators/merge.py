@@ -5,21 +5,24 @@ number of buckets is itself an outer partition column, so it stays that of the t
 session's setting becomes.
 A merge of a batch of rows:
 
-1. finds the buckets the batch touches (at most ``buckets`` values, so that list is bounded);
-2. reads only those partitions of the table (static partition pruning);
-3. combines old and new rows per key with a caller-supplied rule (default: the new row wins);
-4. writes the result to a staging folder, which cuts the lineage back to the table, and
-5. overwrites exactly those partitions from the staging copy (dynamic partition overwrite).
+1. writes the batch to a staging folder, so it is computed once;
+2. finds the buckets the batch touches (at most ``buckets`` values, so that list is bounded);
+3. reads only those partitions of the table (static partition pruning);
+4. combines old and new rows per key with a caller-supplied rule (default: the new row wins) into
+   a second staging folder, which cuts the lineage back to the table;
+5. notes that folder in ``_pending`` inside the table, overwrites exactly those partitions from it
+   (dynamic partition overwrite), and clears the note.
 
 Partitioned writes use the ``rebalance`` hint: rows are clustered by partition value, and
 adaptive execution splits a partition value that is much larger than the others over several
 tasks, so a hot bucket or day does not become one long task.
 
-Steps 2–5 only touch partitions of the batch's keys, so a merge costs in proportion to the touched
+Steps 3–5 only touch partitions of the batch's keys, so a merge costs in proportion to the touched
 buckets, not the whole table. Merging the same batch twice gives the same table when the rule is
 idempotent (replace-by-key and keep-greatest both are). A job that dies before step 5 leaves the
-table as it was. One that dies within step 5 may have removed a bucket whose new rows are then only
-in the staging folder, which is never deleted here.
+table as it was. One that dies within step 5 may have removed a bucket before its new rows were in
+place; the next merge finds the note and completes the replacement first. Staging folders are
+never deleted here. A table takes one merge at a time.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from pyspark.sql.utils import AnalysisException
 BUCKET = "_bucket"
 BUCKETS = "_buckets"
 BUCKETS_SETTING = "shopflow.merge.buckets"
+#: Spark's readers pass over folders with a leading underscore.
+PENDING = "_pending"
 
 
 def bucket_count(spark: SparkSession, default: int = 16) -> int:
@@ -91,6 +96,26 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     return None if table is None or table.isEmpty() else table
 
 
+def _replace_buckets(spark: SparkSession, staged: str, path: str) -> None:
+    (spark.read.parquet(staged).hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))
+
+
+def _note_pending(spark: SparkSession, path: str, staged: list[str]) -> None:
+    (spark.createDataFrame([(s,) for s in staged], "staged string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/{PENDING}"))
+
+
+def finish_interrupted_merge(spark: SparkSession, path: str) -> None:
+    """Complete the replacement of buckets that an earlier merge had begun when it died."""
+    pending = read_if_written(spark, f"{path}/{PENDING}")
+    staged = [r.staged for r in pending.collect()] if pending is not None else []
+    for folder in staged:
+        _replace_buckets(spark, folder, path)
+    if staged:
+        _note_pending(spark, path, [])
+
+
 def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
                            buckets: int, staging_root: str,
                            rule: Callable[[DataFrame, DataFrame], DataFrame] | None = None
@@ -101,19 +126,21 @@ def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key
     keyed table's is refused.
     """
     rule = rule or replace_by_key(key)
+    finish_interrupted_merge(spark, path)
     table = _existing(spark, path)
     if table is not None:
         buckets = table.select(BUCKETS).first()[0]
-    new = batch.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
+    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    (batch.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
+     .write.parquet(f"{staging}/batch"))
+    new = spark.read.parquet(f"{staging}/batch")
     # At most `buckets` distinct values: a bounded list to prune the table's partitions.
     touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return
     old = (spark.createDataFrame([], new.schema) if table is None
            else table.where(F.col(BUCKET).isin(touched)))
-    cols = [c for c in new.columns]
-    merged = rule(old.select(*cols), new.select(*cols))
-    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))
+    rule(old.select(*new.columns), new).write.parquet(f"{staging}/merged")
+    _note_pending(spark, path, [f"{staging}/merged"])
+    _replace_buckets(spark, f"{staging}/merged", path)
+    _note_pending(spark, path, [])

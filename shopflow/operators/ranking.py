@@ -10,10 +10,11 @@ the offsets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import work_path
+
 
 def argmax_row(df: DataFrame, value: str, tie: list[str | Column]) -> DataFrame:
     """The single row with the greatest non-null ``value``; ties by ``tie`` ascending."""
@@ -45,23 +46,20 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
 def number_sorted(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """All rows of ``df`` numbered 1..n in ``order`` without funnelling them through one task.
 
-    The sort runs once: each row's index inside its sorted partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits, row index in the lower
-    33), and a table of per-partition counts — one row per partition, so it is broadcast —
-    turns that into a global position. The sorted rows are persisted (memory, spilling to disk)
-    because both the counts and the numbering read them. ``order`` must be a total order (end it
-    with a unique key) for the numbering to be stable.
+    The sort runs once, into the shared work folder: each row's index inside its sorted partition
+    comes from ``monotonically_increasing_id`` (partition index in the upper bits, row index in
+    the lower 33), and a table of per-partition counts — one row per partition, so it is
+    broadcast — turns that into a global position. ``order`` must be a total order (end it with a
+    unique key) for the numbering to be stable.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .withColumn("_part", F.spark_partition_id())
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    spark, path = df.sparkSession, work_path(df.sparkSession, "sorted")
+    df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_mid", 33))
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    numbered = sorted_df.join(F.broadcast(offsets), "_part")
-    return numbered.select((F.col("_offset") + local + 1).cast("bigint").alias(position),
-                           *df.columns)
+    local = F.col("_mid") - F.shiftleft("_part", 33)
+    return rows.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + local + 1).cast("bigint").alias(position), *df.columns)

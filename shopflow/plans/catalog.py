@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.fields import calendar_date
 from shopflow.functions.money import money_sum
-from shopflow.functions.status import normalize_status
+from shopflow.functions.status import STATUSES, normalize_status
 from shopflow.operators.joins import product_dimension
 from shopflow.operators.ranking import top_n_per_key
 
@@ -77,22 +77,22 @@ def revenue_rollup(items: DataFrame, products: DataFrame, categories: DataFrame)
     return rolled.select(level.alias("level"), "department_id", "category_id", "revenue")
 
 
-def revenue_pivot_status_month(orders: DataFrame, items: DataFrame,
-                               statuses: list[str] | None = None) -> DataFrame:
-    """Monthly revenue with one column per normalized status (null status as ``UNKNOWN``).
+def revenue_pivot_status_month(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly revenue with one column per normalized status.
 
-    Pass ``statuses`` to fix the columns; otherwise Spark finds the distinct values first.
+    The columns are always the same: the known statuses, ``UNKNOWN`` for orders without a status
+    and ``OTHER`` for any other one.
     """
     per_order = items.groupBy("order_id").agg(F.sum("subtotal").alias("rev"))
+    status = F.coalesce(normalize_status("order_status"), F.lit("UNKNOWN"))
+    columns = [*STATUSES, "UNKNOWN", "OTHER"]
     rows = (orders.where(F.col("order_date").isNotNull())
             .select("order_id", F.trunc(calendar_date("order_date"), "month").alias("month"),
-                    F.coalesce(normalize_status("order_status"), F.lit("UNKNOWN"))
-                    .alias("status"))
+                    status.alias("status"))
+            .withColumn("status", F.when(F.col("status").isin(columns), F.col("status"))
+                        .otherwise("OTHER"))
             .join(per_order, "order_id"))
-    grouped = rows.groupBy("month")
-    pivoted = grouped.pivot("status", statuses) if statuses else grouped.pivot("status")
-    out = pivoted.agg(money_sum("rev"))
-    return out.select("month", *[F.col(c) for c in out.columns if c != "month"])
+    return rows.groupBy("month").pivot("status", columns).agg(money_sum("rev"))
 
 
 def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
