@@ -48,7 +48,7 @@ def odd(data_dir):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_runs_on_odd_tables(spark, odd, name):
     df = JOBS[name](spark, odd)
-    assert df.count() >= 0 and len(df.columns) > 0
+    assert not df.isEmpty()
 
 
 def test_laws_on_odd_tables(spark, odd):
