@@ -5,7 +5,9 @@ headers are parsed first; filters on the record type and other header fields dec
 payload that is filtered out, or that the requested schema leaves out, is skipped by seeking past
 it. ``register_warc`` sets a session up for this.
 
-Writing appends one archive file per task. Payloads seen before become ``revisit`` records, which
+Writing appends one archive file per task. A file is written in a subfolder that readers pass
+over, and moved into place once all tasks are done, so a task that runs twice adds its records
+once. Payloads seen before become ``revisit`` records, which
 keep the HTTP headers and name the record that holds the content.
 """
 
@@ -35,6 +37,8 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "date": "W
            "refers_to": "WARC-Refers-To"}
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", http_length long, payload binary"
 PARTITION_BYTES = 128 << 20
+#: Subfolder for the files of writes that are not committed.
+UNCOMMITTED = "_uncommitted"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -45,7 +49,7 @@ class Files(InputPartition):
 
 @dataclass
 class Written(WriterCommitMessage):
-    path: str
+    name: str
 
 
 def register_warc(spark: SparkSession) -> None:
@@ -95,7 +99,8 @@ class WarcReader(DataSourceReader):
         found = store.get_file_info(fs.FileSelector(root, recursive=True))
         planned, size = [Files([])], 0
         for info in sorted(found, key=lambda i: i.path):
-            if info.is_file and info.path.endswith((".warc", ".warc.gz")):
+            if (info.is_file and info.path.endswith((".warc", ".warc.gz"))
+                    and info.path.split("/")[-2] != UNCOMMITTED):
                 if planned[-1].paths and size + info.size > PARTITION_BYTES:
                     planned.append(Files([]))
                     size = 0
@@ -159,19 +164,28 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator) -> Written:
         store, root = open_store(self.path)
-        store.create_dir(root, recursive=True)
-        name = f"{root}/{uuid.uuid4().hex}.warc" + ".gz" * (self.compression == "gzip")
-        with store.open_output_stream(name, compression=None) as out:
+        store.create_dir(f"{root}/{UNCOMMITTED}", recursive=True)
+        name = f"{uuid.uuid4().hex}.warc" + ".gz" * (self.compression == "gzip")
+        with store.open_output_stream(f"{root}/{UNCOMMITTED}/{name}", compression=None) as out:
             for batch in iterator:
                 for row in batch.to_pylist():
                     record = record_bytes(row)
                     out.write(gzip.compress(record) if self.compression == "gzip" else record)
         return Written(name)
 
+    def commit(self, messages) -> None:
+        store, root = open_store(self.path)
+        for message in filter(None, messages):
+            store.move(f"{root}/{UNCOMMITTED}/{message.name}", f"{root}/{message.name}")
+
     def abort(self, messages) -> None:
-        store, _ = open_store(self.path)
+        """Delete the files of finished tasks, also those that a failed commit has moved."""
+        store, root = open_store(self.path)
         for message in filter(None, messages):
-            store.delete_file(message.path)
+            for info in store.get_file_info([f"{root}/{UNCOMMITTED}/{message.name}",
+                                             f"{root}/{message.name}"]):
+                if info.is_file:
+                    store.delete_file(info.path)
 
 
 def record_bytes(row: dict) -> bytes:
