@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
 
@@ -78,7 +79,7 @@ class Encoder:
         parts, pieces = {}, set()
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem and len(stem) < len(word) and word.decode()[len(stem.decode()) - 1].isalnum():
+            if stem and len(stem) < len(word) and ends_in_letter(stem.decode()):
                 parts[word] = stem, word[len(stem):]
                 pieces.update(parts[word])
             else:
@@ -101,6 +102,14 @@ class Encoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether the last character is a letter or digit, also once it is normalised.
+
+    Some letters become a letter and a combining mark, which tokenizers join to punctuation.
+    """
+    return unicodedata.normalize("NFC", word[-1]).lower()[-1].isalnum()
+
+
 _ENCODERS: dict[str, Encoder] = {}
 
 

@@ -29,6 +29,14 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("text", ["İ.", "KADİ, adİ.", "\u095b,", "आवा\u095b, x", "\u0958?!", "é.",
+                                  "e\u0301.", "\ufb2a)"])
+def test_letters_that_normalise_to_a_mark_before_punctuation(text):
+    plain, own = Tokenizer.from_file(default_tokenizer()), encoder(default_tokenizer())
+    ids = np.frombuffer(own.encode(text.encode()), "<u4").tolist()
+    assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_and_single_document(spark, tmp_path):
     rows = [(5, "Some words, more words."), (2, None), (9, ""), (7, "long text " * 60_000),
             (-3, "x"), (5, "same id")]
