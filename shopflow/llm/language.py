@@ -232,12 +232,14 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text",
 def keep_known_languages(docs: DataFrame, least_share: float = 0.0) -> DataFrame:
     """``docs`` without rows that have no language, or none that makes up that share.
 
-    The model learns from the rows that state a language. All columns are kept as they are.
+    The model learns from the rows that state a language. If none does, languages cannot be told
+    apart, and only texts that are null or have no letter go. All columns are kept as they are.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("text"))
-    found = identify(rows, learn(docs), keep=["row"])
-    return found.where((F.col("lang_pred") != NO_LANGUAGE)
-                       & (F.col("score") >= least_share)).select("row.*")
+    rows, model = docs.select(F.struct("*").alias("row"), F.col("text")), learn(docs)
+    found = identify(rows, model, keep=["row"])
+    known = (F.size("spans") > 0 if model.languages == [NO_LANGUAGE]
+             else F.col("lang_pred") != NO_LANGUAGE)
+    return found.where(known & (F.col("score") >= least_share)).select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@ import os
 
 import numpy as np
 
-from shopflow.llm.language import Model, best_labels, document_languages, identify, learn
+from shopflow.llm.language import (Model, best_labels, document_languages, identify,
+                                   keep_known_languages, learn)
 
 # Made-up sentences in real languages of three scripts.
 TEXTS = {"en": "the weather was good and they went to the river with their children",
@@ -47,6 +48,13 @@ def test_spans_scripts_and_odd_rows(spark):
     assert isinstance(learn(new.limit(0)), Model)
 
 
+def test_without_any_stated_language_only_texts_without_letters_go(spark):
+    texts = [*TEXTS.values(), None, "", " 12 -- "]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(docs).collect()) == [0, 1, 2, 3]
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
