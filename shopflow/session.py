@@ -78,6 +78,18 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on the executors' disks, not in memory."""
+    session = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Without this, each of many small stores holds megabytes of empty disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    return session
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths can be listed from Python in tests."""
     return path[len("file:"):] if path.startswith("file:") else path
