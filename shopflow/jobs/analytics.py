@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import baskets, catalog, customers, quality, retail, sketches
+from shopflow.plans import baskets, catalog, customers, forecast, quality, recommend, retail
+from shopflow.plans import sketches
+from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
 
@@ -136,3 +138,17 @@ def association_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.product_copurchase_components(read_table(spark, folder, "order_items"))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to suggest to each customer."""
+    return recommend.recommend_products(*_t(spark, folder, "retail_orders", "order_items"))
+
+
+def forecast_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue of each department for the next four weeks, tested on the last four."""
+    path = work_path(spark, "department-revenue")
+    forecast.department_daily_revenue(*_t(
+        spark, folder, "retail_orders", "order_items", "products", "categories", "departments")
+    ).write.parquet(path)
+    return forecast.forecast_department_revenue(spark.read.parquet(path))

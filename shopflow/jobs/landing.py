@@ -106,6 +106,26 @@ def append_landed_items(spark: SparkSession, folder: str) -> DataFrame:
     return merge.read_keyed_table(spark, table)
 
 
+def write_retail_tables(spark: SparkSession, folder: str, root: str,
+                        buckets: int) -> landing.RetailTables:
+    """The folder's orders, items and products as keyed tables that a landing can change."""
+    tables = landing.RetailTables(f"{root}/orders", f"{root}/order_items", f"{root}/products")
+    for rows, path, key in [
+            (read_table(spark, folder, "retail_orders"), tables.orders, "order_id"),
+            (dedupe_lines(read_table(spark, folder, "order_items")), tables.items, "order_item_id"),
+            (read_table(spark, folder, "products"), tables.products, "product_id")]:
+        merge.write_keyed_table(rows, path, [key], buckets)
+    return tables
+
+
+def load_landing(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Merge the whole landing into copies of the retail tables; the report per file."""
+    root, buckets = work_path(spark, "load-landing"), merge.bucket_count(spark)
+    tables = write_retail_tables(spark, folder, root, buckets)
+    return landing.load_landing(spark, _lines(spark, folder), tables, buckets, f"{root}/staging",
+                                f"{root}/quarantine", strict)
+
+
 def daily_revenue_after_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue kept up to date through a landed batch, rewriting only touched days."""
     root, buckets = work_path(spark, "daily-after-landing"), merge.bucket_count(spark)

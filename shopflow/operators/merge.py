@@ -1,6 +1,6 @@
-"""Keyed tables on plain Parquet with in-place merges (upserts) that rewrite only what changed.
+"""Keyed tables in plain files with in-place merges (upserts) that rewrite only what changed.
 
-A keyed table is a Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. The
+A keyed table is a folder (Parquet, or another format of ``Files``) partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. The
 number of buckets is itself an outer partition column, so it stays that of the table whatever the
 session's setting becomes.
 A merge of a batch of rows:
@@ -29,9 +29,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
@@ -41,6 +43,30 @@ BUCKETS_SETTING = "shopflow.merge.buckets"
 PENDING = "_pending"
 
 
+@dataclass(frozen=True)
+class Files:
+    """How a keyed table is stored. Formats that don't hold a schema need one here."""
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    schema: StructType | None = None
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self.options)
+        if self.schema is not None:
+            reader = reader.schema(StructType([
+                *self.schema.fields, StructField(BUCKETS, IntegerType()),
+                StructField(BUCKET, IntegerType())]))
+        return reader.load(path)
+
+    def write(self, rows: DataFrame, path: str, **options: str) -> None:
+        """Replace the whole table, or only the rows' own buckets if the options say so."""
+        (rows.hint("rebalance", BUCKET).write.mode("overwrite").format(self.format)
+         .options(**self.options, **options).partitionBy(BUCKETS, BUCKET).save(path))
+
+
+PARQUET = Files()
+
+
 def bucket_count(spark: SparkSession, default: int = 16) -> int:
     """Buckets of new keyed tables: the session setting ``shopflow.merge.buckets`` or the default.
 
@@ -54,15 +80,15 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def write_keyed_table(df: DataFrame, path: str, key: list[str], buckets: int) -> None:
+def write_keyed_table(df: DataFrame, path: str, key: list[str], buckets: int,
+                      files: Files = PARQUET) -> None:
     """Create (or replace) a keyed table from ``df``."""
-    (df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
-     .hint("rebalance", BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path))
+    files.write(df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets)),
+                path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKETS, BUCKET)
+def read_keyed_table(spark: SparkSession, path: str, files: Files = PARQUET) -> DataFrame:
+    return files.read(spark, path).drop(BUCKETS, BUCKET)
 
 
 def replace_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -79,26 +105,31 @@ def insert_missing(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame
     return rule
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``; None if the folder is missing or has no files yet."""
+def read_if_written(spark: SparkSession, path: str, files: Files = PARQUET) -> DataFrame | None:
+    """The table at ``path``; None if the folder is missing or has no files yet."""
     try:
-        return spark.read.parquet(path)
+        return files.read(spark, path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    table = read_if_written(spark, path)
-    if table is not None and not {BUCKETS, BUCKET} <= set(table.columns):
-        raise ValueError(f"{path} is not a keyed table")
-    return None if table is None or table.isEmpty() else table
+def _existing(spark: SparkSession, path: str, files: Files) -> DataFrame | None:
+    table = read_if_written(spark, path, files)
+    if table is None:
+        return None
+    if {BUCKETS, BUCKET} <= set(table.columns):
+        first = table.select(BUCKETS).first()
+        if first is None:
+            return None
+        if first[0] is not None:
+            return table
+    raise ValueError(f"{path} is not a keyed table")
 
 
-def _replace_buckets(spark: SparkSession, staged: str, path: str) -> None:
-    (spark.read.parquet(staged).hint("rebalance", BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKETS, BUCKET).parquet(path))
+def _replace_buckets(spark: SparkSession, staged: str, path: str, files: Files) -> None:
+    files.write(spark.read.parquet(staged), path, partitionOverwriteMode="dynamic")
 
 
 def _note_pending(spark: SparkSession, path: str, staged: list[str]) -> None:
@@ -106,28 +137,28 @@ def _note_pending(spark: SparkSession, path: str, staged: list[str]) -> None:
      .write.mode("overwrite").parquet(f"{path}/{PENDING}"))
 
 
-def finish_interrupted_merge(spark: SparkSession, path: str) -> None:
+def finish_interrupted_merge(spark: SparkSession, path: str, files: Files = PARQUET) -> None:
     """Complete the replacement of buckets that an earlier merge had begun when it died."""
     pending = read_if_written(spark, f"{path}/{PENDING}")
     staged = [r.staged for r in pending.collect()] if pending is not None else []
     for folder in staged:
-        _replace_buckets(spark, folder, path)
+        _replace_buckets(spark, folder, path, files)
     if staged:
         _note_pending(spark, path, [])
 
 
 def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
                            buckets: int, staging_root: str,
-                           rule: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-                           ) -> None:
+                           rule: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                           files: Files = PARQUET) -> None:
     """Merge ``batch`` (one row per key) into the keyed table at ``path``.
 
     ``buckets`` counts for a table that has no rows yet. A folder that holds other files than a
     keyed table's is refused.
     """
     rule = rule or replace_by_key(key)
-    finish_interrupted_merge(spark, path)
-    table = _existing(spark, path)
+    finish_interrupted_merge(spark, path, files)
+    table = _existing(spark, path, files)
     if table is not None:
         buckets = table.select(BUCKETS).first()[0]
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
@@ -142,5 +173,5 @@ def merge_into_keyed_table(spark: SparkSession, batch: DataFrame, path: str, key
            else table.where(F.col(BUCKET).isin(touched)))
     rule(old.select(*new.columns), new).write.parquet(f"{staging}/merged")
     _note_pending(spark, path, [f"{staging}/merged"])
-    _replace_buckets(spark, f"{staging}/merged", path)
+    _replace_buckets(spark, f"{staging}/merged", path, files)
     _note_pending(spark, path, [])

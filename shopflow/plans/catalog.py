@@ -72,9 +72,14 @@ def revenue_rollup(items: DataFrame, products: DataFrame, categories: DataFrame)
     per_product = items.groupBy("product_id").agg(F.sum("subtotal").alias("rev"))
     rows = per_product.join(dim, "product_id", "left")
     rolled = rows.rollup("department_id", "category_id").agg(
-        money_sum("rev").alias("revenue"), F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)).cast("int")
-    return rolled.select(level.alias("level"), "department_id", "category_id", "revenue")
+        money_sum("rev").alias("revenue"), F.grouping_id().alias("_gid")).where("_gid < 3")
+    # A plain aggregate has its one row even if there are no items.
+    total = items.agg(money_sum("subtotal").alias("revenue"))
+    none = F.lit(None).cast("bigint")
+    return rolled.select(
+        (2 - F.col("_gid")).cast("int").alias("level"), "department_id", "category_id", "revenue"
+    ).unionByName(total.select(F.lit(0).alias("level"), none.alias("department_id"),
+                               none.alias("category_id"), "revenue"))
 
 
 def revenue_pivot_status_month(orders: DataFrame, items: DataFrame) -> DataFrame:

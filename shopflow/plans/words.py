@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import normalized_tokens, raw_tokens
-from shopflow.operators.ranking import top_k
+from shopflow.operators.joins import attach_scalar
+from shopflow.operators.ranking import top_k, top_n_per_key
 
 
 def word_count(lines: DataFrame) -> DataFrame:
@@ -34,6 +35,22 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
         .select("position", "word", "n")
 
 
+def keywords_per_file(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that tell it best from the others, from its word counts.
+
+    A word weighs its occurrences in the file times the logarithm of how rare it is among files.
+    Weights that are equal to nine decimals tie; the word that sorts first goes first.
+    """
+    files = counts.agg(F.countDistinct("file_name").alias("files"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("found_in"))
+    rare = attach_scalar(spread, files).where(F.col("found_in") < F.col("files"))
+    scored = counts.join(rare, "word").withColumn(
+        "score", F.col("n") * F.log(F.col("files") / F.col("found_in")))
+    best = top_n_per_key(scored, ["file_name"], [F.round("score", 9).desc(), F.col("word")], k,
+                         "rank")
+    return best.select("file_name", "word", "n", "score", F.col("rank").cast("int").alias("rank"))
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, COUNT(*) AS n
 FROM (SELECT UNNEST(regexp_split_to_array(value, '[ \t\n\r\f\v]+')) AS word FROM text_lines)
@@ -59,3 +76,12 @@ WORD_COUNT_PER_FILE_SQL = (
 TOP_WORDS_SQL = (
     "SELECT ROW_NUMBER() OVER (ORDER BY n DESC, word) AS position, word, n FROM ("
     + WORD_COUNT_NORMALIZED_SQL + ") ORDER BY position LIMIT 20")
+
+KEYWORDS_PER_FILE_SQL = (
+    "WITH c AS (" + WORD_COUNT_PER_FILE_SQL + "),\n"
+    "f AS (SELECT word, COUNT(*) AS found_in FROM c GROUP BY 1),\n"
+    "s AS (SELECT file_name, word, n, n * ln(\n"
+    "        (SELECT COUNT(DISTINCT file_name) FROM c) / found_in) AS score FROM c JOIN f USING (word))\n"
+    "SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY ROUND(score, 9) DESC, word)\n"
+    "               AS INTEGER) AS rank\n"
+    "FROM s WHERE score > 0 QUALIFY rank <= 10\n")
