@@ -125,7 +125,7 @@ def token_lengths(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     """``n_tokens`` of each whole text, with one end token; a null text has the end token only."""
     def prepare():
         own = encoder(tokenizer)
-        return lambda texts: [[len(own.encode(t)) // 4 + 1 for t in texts]]
+        return lambda texts: [[n + 1 for n in own.count(texts)]]
     return annotate(docs, text_col, StructType().add("n_tokens", LongType()), prepare, [id_col])
 
 

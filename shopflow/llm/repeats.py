@@ -160,13 +160,19 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, symbols: type, length
     context_schema = pa.schema([("key", pa.int64()), ("rank", pa.int64()), ("start", pa.int64()),
                                 ("n", pa.int64()), ("anchor", pa.int64()),
                                 ("content", pa.binary()), ("shifts", pa.list_(pa.int64()))])
-    docs.select("key", "rank", "text").mapInArrow(cut, BLOCKS).write.parquet(f"{run}/blocks")
-    settle(spark.read.parquet(f"{run}/blocks"), anywhere).write.parquet(f"{run}/settled")
+    # There are many blocks: what follows from other columns, or is large for no reason, stays out.
+    blocks = docs.select("key", "rank", "text").mapInArrow(cut, BLOCKS).withColumn(
+        "anchor", F.col("anchor") - F.col("start"))
+    (blocks.drop("rank") if anywhere else blocks).write.parquet(f"{run}/blocks")
+    blocks = spark.read.parquet(f"{run}/blocks")
+    if anywhere:
+        blocks = blocks.withColumn("rank", F.xxhash64("key", "start"))
+    settle(blocks, anywhere).write.parquet(f"{run}/settled")
     settled = spark.read.parquet(f"{run}/settled")
 
     # The content of the blocks left open is small; it is cut out of the documents once.
     wanted = settled.where("open").groupBy("key").agg(F.collect_set(F.struct(
-        "start", "n", "rank", (F.col("anchor") - F.col("start")).alias("anchor"))).alias("blocks"))
+        "start", "n", "rank", "anchor")).alias("blocks"))
     docs.select("key", "text").join(wanted, "key").mapInArrow(
         contexts, "key long, rank long, start long, n long, anchor long, content binary, "
                   "shifts array<long>").write.parquet(f"{run}/contexts")

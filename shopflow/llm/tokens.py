@@ -13,7 +13,7 @@ import json
 import os
 import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from shopflow.sources.tables import read_table
 
 MAGIC = b"TOKS0001"
 DICTIONARY_BYTES = 64 << 10
-#: Documents, and ids of each, that the dictionary is trained on at most.
-DICTIONARY_DOCS, DICTIONARY_IDS = 2000, 4096
-#: Encoded words kept in a task's memory before they are forgotten and encoded anew.
+#: Documents that the dictionary is trained on, about, and segments of each with their length in
+#: ids. The segments are spread evenly over the document.
+DICTIONARY_DOCS, SEGMENTS, SEGMENT_IDS = 2000, 8, 512
+#: Encoded words kept in a task's memory, about; of more, those that recur stay.
 WORDS_KEPT = 600_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -46,6 +47,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = False
         with open(path, encoding="utf-8") as file:
@@ -54,6 +56,7 @@ class Encoder:
         self.by_word = bool(suffix) and self.ids("word, other?!\n word") == sum(
             map(self.ids, parts), [])
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         if self.by_word:
             self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
             self.ends[[i for t, i in self.tokenizer.get_vocab().items()
@@ -63,19 +66,39 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: bytes | None) -> bytes:
-        if not text:
-            return b""
-        if not self.by_word or b"<|" in text:
-            return np.array(self.ids(text.decode()), dtype="<u4").tobytes()
-        words = text.split()
-        if new := set(words).difference(self.known):
-            if len(self.known) + len(new) > WORDS_KEPT:
-                self.known.clear()
-                new = set(words)
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes | None]) -> list[bytes]:
+        return [b"".join(parts) for parts in self.parts(texts)]
+
+    def count(self, texts: list[bytes | None]) -> list[int]:
+        """How many ids each text has."""
+        return [sum(map(len, parts)) // 4 for parts in self.parts(texts)]
+
+    def parts(self, texts: list[bytes | None]) -> Iterator[Iterable[bytes]]:
+        """The ids of each text, in pieces."""
+        for text in texts:
+            if not text:
+                yield []
+            elif not self.by_word or b"<|" in text:
+                yield [np.array(self.ids(text.decode()), dtype="<u4").tobytes()]
+            else:
+                words = text.split()
+                if len(self.known) > WORDS_KEPT // 2:
+                    self.older, self.known = self.known, {}
+                if new := set(words).difference(self.known):
+                    self.remember(new)
+                yield map(self.known.__getitem__, words)
+
+    def remember(self, new: set[bytes]) -> None:
+        """Add words to ``known``. When it is full, only words that come again are kept."""
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self.learn(new.difference(again))
 
     def learn(self, words: set[bytes]) -> None:
+        if not words:
+            return
         parts, pieces = {}, set()
         for word in words:
             stem = word.rstrip(PUNCTUATION)
@@ -120,6 +143,15 @@ def encoder(path: str) -> Encoder:
     return _ENCODERS[path]
 
 
+def segments(ids: bytes) -> bytes:
+    """Short ids whole, of long ones some segments from beginning to end."""
+    length = 4 * SEGMENT_IDS
+    if len(ids) <= SEGMENTS * length:
+        return ids
+    starts = np.linspace(0, len(ids) // 4 - SEGMENT_IDS, SEGMENTS).astype(int) * 4
+    return b"".join(ids[s:s + length] for s in starts.tolist())
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> bytes:
     """A zstandard dictionary from a bounded sample; empty if there is too little to learn."""
     total = docs.count()
@@ -132,8 +164,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, id_col: str, text_col: str
         for piece in slices(batches, "text"):
             texts = piece.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([own.encode(t)[:4 * DICTIONARY_IDS] for t in texts], pa.binary())],
-                names=["ids"])
+                [pa.array(map(segments, own.encode_all(texts)), pa.binary())], names=["ids"])
 
     rows = sample.mapInArrow(encode, "ids binary").limit(2 * DICTIONARY_DOCS).collect()
     samples = [bytes(r.ids) for r in rows if r.ids]
@@ -168,8 +199,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             out.write(MAGIC + hashlib.sha256(shared.value).digest())
             for piece in slices(batches, "text"):
                 frames, counts = [], []
-                for text in piece.column("text").cast(pa.binary()).to_pylist():
-                    ids = own.encode(text) + end
+                for ids in own.encode_all(piece.column("text").cast(pa.binary()).to_pylist()):
+                    ids += end
                     frames.append(packer.compress(ids))
                     counts.append(len(ids) // 4)
                 sizes = np.fromiter(map(len, frames), np.int64, len(frames))
