@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import baskets, catalog, customers, forecast, quality, recommend, retail
-from shopflow.plans import sketches
+from shopflow.plans import baskets, catalog, customers, forecast, quality, recommend
+from shopflow.plans import repeated_orders, retail, segments, sketches
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table
 
@@ -152,3 +152,15 @@ def forecast_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "retail_orders", "order_items", "products", "categories", "departments")
     ).write.parquet(path)
     return forecast.forecast_department_revenue(spark.read.parquet(path))
+
+
+def find_repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that seem to be placed twice by mistake: the same basket again within a day."""
+    return repeated_orders.find_repeated_orders(*_t(spark, folder, "retail_orders", "order_items"))
+
+
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Five groups of customers by how recently, how often and for how much they order."""
+    path = work_path(spark, "customer-values")
+    customer_recency_frequency_monetary(spark, folder).write.parquet(path)
+    return segments.segment_customers(spark.read.parquet(path))
