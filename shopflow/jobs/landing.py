@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.fields import field_at, is_blank, parse_int, split_fields
 from shopflow.functions.fields import strip_carriage_return, parse_order_time
 from shopflow.operators import merge
-from shopflow.plans import landing
+from shopflow.plans import landing, product_history
 from shopflow.plans.quality import dedupe_lines
 from shopflow.session import work_path
 from shopflow.sources import landed
@@ -97,6 +97,16 @@ def upsert_landed_products(spark: SparkSession, folder: str) -> DataFrame:
     return merge.read_keyed_table(spark, table)
 
 
+def track_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of each product, from the catalog and then the landing's product lines."""
+    root, buckets = work_path(spark, "product-history"), merge.bucket_count(spark)
+    table = f"{root}/versions"
+    product_history.start_product_history(read_table(spark, folder, "products"), table, buckets)
+    product_history.add_landed_products(spark, _lines(spark, folder), table, buckets,
+                                        f"{root}/staging")
+    return product_history.read_product_history(spark, table)
+
+
 def append_landed_items(spark: SparkSession, folder: str) -> DataFrame:
     root, buckets = work_path(spark, "append-items"), merge.bucket_count(spark)
     table = f"{root}/order_items"
