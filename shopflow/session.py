@@ -78,11 +78,20 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def state_session(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep their state on the executors' disks, not in memory."""
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the application's settings.
+
+    The batches of a stateful stream have adaptive execution off; work on stored tables needn't.
+    """
     session = spark.newSession()
     for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(key, spark.conf.get(key))
+    return session
+
+
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on the executors' disks, not in memory."""
+    session = sibling_session(spark)
     session.conf.set("spark.sql.streaming.stateStore.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # Without this, each of many small stores holds megabytes of empty disk.
