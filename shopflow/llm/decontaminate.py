@@ -3,8 +3,8 @@
 The benchmark's word windows (n-grams) form a hash set that every task holds. Documents are read
 once: their words become numbers through the benchmark's vocabulary, every window of n known words
 is hashed and looked up, and a hit is checked word by word before it counts. Documents never
-shuffle. The set is only sent out below ``MAX_BROADCAST_BYTES`` of benchmark text; a larger
-benchmark is worked through in parts of that size.
+shuffle. The set is sent out in parts of ``MAX_BROADCAST_BYTES`` of benchmark text, and every task
+holds all of them: a benchmark has to fit in a task's memory.
 """
 
 from __future__ import annotations
