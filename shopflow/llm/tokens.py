@@ -11,17 +11,19 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from shopflow.llm.store import open_store
 from shopflow.llm.text import slices
@@ -34,8 +36,12 @@ DICTIONARY_BYTES = 64 << 10
 #: ids. The segments are spread evenly over the document.
 DICTIONARY_DOCS, SEGMENTS, SEGMENT_IDS = 2000, 8, 512
 #: Encoded words kept in a task's memory, about; of more, those that recur stay.
-WORDS_KEPT = 600_000
-PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+WORDS_KEPT = 1_500_000
+#: Words that are handed to the tokenizer as one text.
+WORDS_AT_ONCE = 100
+#: Punctuation that ends a word after a plain letter or digit. Other letters may become a letter and
+#: a combining mark when they are normalised, and tokenizers join marks to punctuation.
+TAIL = r"([A-Za-z0-9])([!-/:-@\[-`{-~]+)([\t-\r ]|$)"
 
 
 class Encoder:
@@ -55,8 +61,14 @@ class Encoder:
         parts = ["word", ",", "other", "?!", "word"]
         self.by_word = bool(suffix) and self.ids("word, other?!\n word") == sum(
             map(self.ids, parts), [])
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.ignores_case = self.ids(ascii_uppercase) == self.ids(ascii_lowercase)
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.recurs = np.zeros(0, dtype=bool)
+        # Lower-case letters need no normalising, so the model can have them as they are.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        if self.plain.encode(ascii_lowercase).ids != self.ids(ascii_lowercase):
+            self.plain = self.tokenizer
         if self.by_word:
             self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
             self.ends[[i for t, i in self.tokenizer.get_vocab().items()
@@ -69,68 +81,74 @@ class Encoder:
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: list[bytes | None]) -> list[bytes]:
-        return [b"".join(parts) for parts in self.parts(texts)]
+        whole, ends, ids = self.split(texts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, ids), b"").to_pylist()
+        return [whole.get(i, found) for i, found in enumerate(joined)]
 
     def count(self, texts: list[bytes | None]) -> list[int]:
         """How many ids each text has."""
-        return [sum(map(len, parts)) // 4 for parts in self.parts(texts)]
-
-    def parts(self, texts: list[bytes | None]) -> Iterator[Iterable[bytes]]:
-        """The ids of each text, in pieces."""
-        for text in texts:
-            if not text:
-                yield []
-            elif not self.by_word or b"<|" in text:
-                yield [np.array(self.ids(text.decode()), dtype="<u4").tobytes()]
-            else:
-                words = text.split()
-                if len(self.known) > WORDS_KEPT // 2:
-                    self.older, self.known = self.known, {}
-                if new := set(words).difference(self.known):
-                    self.remember(new)
-                yield map(self.known.__getitem__, words)
-
-    def remember(self, new: set[bytes]) -> None:
-        """Add words to ``known``. When it is full, only words that come again are kept."""
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        self.learn(new.difference(again))
-
-    def learn(self, words: set[bytes]) -> None:
-        if not words:
-            return
-        parts, pieces = {}, set()
+        whole, ends, ids = self.split(texts)
+        sizes = pc.binary_length(ids).to_numpy()
+        before = np.append(0, sizes.cumsum(dtype=np.int64))[ends.to_numpy()]
+        return [(n + len(whole.get(i, b""))) // 4 for i, n in enumerate(np.diff(before).tolist())]
+
+    def split(self, texts: list[bytes | None]) -> tuple[dict[int, bytes], pa.Array, pa.Array]:
+        """The ids of texts that are encoded whole, by position, and of each word of the others.
+
+        Text ``i`` has the words ``ends[i]`` to ``ends[i + 1]``.
+        """
+        whole = {i: np.array(self.ids(t.decode()), dtype="<u4").tobytes()
+                 for i, t in enumerate(texts) if t and (not self.by_word or b"<|" in t)}
+        rest = pa.array([b"" if i in whole else t or b"" for i, t in enumerate(texts)], pa.string())
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(rest, TAIL, r"\1 \2\3"))
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary
+        if self.ignores_case:  # of other words, some compose to other letters in lower case
+            distinct = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct)
+        return whole, words.offsets, self.look_up(distinct).take(found.indices)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. When too many are known, only those that came again are kept."""
+        if len(self.words) > WORDS_KEPT:
+            kept = pa.array(self.recurs)
+            self.words, self.word_ids = self.words.filter(kept), self.word_ids.filter(kept)
+            self.recurs = np.zeros(len(self.words), dtype=bool)
+        places = pc.index_in(words, self.words)
+        self.recurs[places.drop_null().to_numpy()] = True
+        if places.null_count:
+            new = words.filter(places.is_null()).unique()
+            new, ids = self.learn(new.to_pylist())
+            new = pa.array(new, pa.string())
+            places = pc.coalesce(places, pc.add(pc.index_in(words, new), len(self.words)))
+            self.words = pa.concat_arrays([self.words, new])
+            self.word_ids = pa.concat_arrays([self.word_ids, pa.array(ids, pa.binary())])
+            self.recurs = np.append(self.recurs, np.zeros(len(new), dtype=bool))
+        return self.word_ids.take(places)
+
+    def learn(self, words: list[str]) -> tuple[list[str], list[bytes]]:
+        """The words in another order, and their ids."""
+        plain, letters, others = [], [], []
         for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            if stem and len(stem) < len(word) and ends_in_letter(stem.decode()):
-                parts[word] = stem, word[len(stem):]
-                pieces.update(parts[word])
-            else:
-                pieces.add(word)
-        new = [p.decode() for p in pieces.difference(self.known)]
-        letters, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
-        ids = np.array(self.fast([" ".join(letters)])[0], dtype="<u4")
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) == len(letters):  # a word of letters ends with its only word-end token
-            for word, a, b in zip(letters, [0, *cuts.tolist()], cuts.tolist()):
-                self.known[word.encode()] = ids[a:b].tobytes()
-        else:
-            others = new
-        for word, found in zip(others, self.fast(others)):
-            self.known[word.encode()] = np.array(found, dtype="<u4").tobytes()
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.known[stem] + self.known[tail]
-
-    def fast(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def ends_in_letter(word: str) -> bool:
-    """Whether the last character is a letter or digit, also once it is normalised.
-
-    Some letters become a letter and a combining mark, which tokenizers join to punctuation.
-    """
-    return unicodedata.normalize("NFC", word[-1]).lower()[-1].isalnum()
+            (others if not word.isalpha() else
+             plain if word.isascii() and word.islower() else letters).append(word)
+        done, ids = [], []
+        for tokenizer, kind in [(self.plain, plain), (self.tokenizer, letters)]:
+            groups = [kind[i:i + WORDS_AT_ONCE] for i in range(0, len(kind), WORDS_AT_ONCE)]
+            for group, found in zip(groups, fast(tokenizer, [" ".join(g) for g in groups])):
+                found = np.array(found, dtype="<u4")
+                cuts = (4 * np.flatnonzero(self.ends[found]) + 4).tolist()
+                if len(cuts) == len(group):  # a word of letters ends with its only word-end token
+                    found = found.tobytes()
+                    done += group
+                    ids += [found[a:b] for a, b in zip([0, *cuts], cuts)]
+                else:
+                    others += group
+        ids += [np.array(found, dtype="<u4").tobytes() for found in fast(self.tokenizer, others)]
+        return done + others, ids
+
+
+def fast(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -1,4 +1,5 @@
 import os
+import time
 import zlib
 
 import numpy as np
@@ -7,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopflow.llm.tokens import (default_tokenizer, encoder, read_index, read_tokens, token_files,
-                                 write_tokens)
+from shopflow.llm import tokens
+from shopflow.llm.tokens import (Encoder, default_tokenizer, encoder, read_index, read_tokens,
+                                 token_files, write_tokens)
 
 PIECES = ["Hello", "world", "it's", "x'", "l'été", "é", "́", "...", "!?", "a,b,", "12",
           "½.", "<|endoftext|>", "<|", " ", "\u0085", "\x1c", "ẞ", "İ", "日本", " ", "\n", "\t"]
@@ -37,6 +39,29 @@ def test_letters_that_normalise_to_a_mark_before_punctuation(text):
     assert ids == plain.encode(text, add_special_tokens=False).ids
 
 
+def made_up_words(first, last):
+    """Different words of six letters."""
+    return ["".join(chr(97 + n // 26 ** k % 26) for k in range(6)) for n in range(first, last)]
+
+
+def test_many_known_words_do_not_slow_down_new_texts():
+    own = Encoder(default_tokenizer())
+    for first in range(0, 320_000, 80_000):
+        own.count([" ".join(made_up_words(first, first + 80_000)).encode()])
+    texts = [f"{word} again".encode() for word in made_up_words(400_000, 403_000)]
+    start = time.process_time()
+    own.count(texts)
+    assert time.process_time() - start < 4
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 20)
+    own = Encoder(default_tokenizer())
+    for first in (0, 10, 30, 5, 60, 0):
+        text = " ".join(made_up_words(first, first + 25)) + ", Stays."
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == own.ids(text)
+
+
 def test_round_trip_and_single_document(spark, tmp_path):
     rows = [(5, "Some words, more words."), (2, None), (9, ""), (7, "long text " * 60_000),
             (-3, "x"), (5, "same id")]
