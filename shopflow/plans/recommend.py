@@ -2,9 +2,10 @@
 
 Two products are as similar as the share of baskets with either that hold both. Pairs are counted
 within baskets by a self-join on the order, whose skewed keys adaptive execution splits, and counts
-are combined in each task before they are shuffled. Each product passes on only its nearest
-neighbours, so a customer's candidates are a small multiple of what they bought; they are summed
-per customer and product, which spreads even a very large customer over all tasks.
+are combined in each task before they are shuffled; a pair carries the basket counts of its products,
+so it is shuffled once. Each product passes on only its nearest neighbours, as one list. The lists
+are brought together by customer and opened there, so candidates are never shuffled themselves. A
+customer's part is bounded by the number of products.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from shopflow.plans.baskets import baskets, product_order_counts
 
 def product_neighbours(basket: DataFrame, n: int = 20) -> DataFrame:
     """``product_id, neighbour, similarity`` of the ``n`` products most similar to each."""
-    counts = product_order_counts(basket)
-    one = basket.select("order_id", F.col("product_id").alias("product_a"))
-    other = basket.select("order_id", F.col("product_id").alias("product_b"))
+    counted = basket.join(product_order_counts(basket), "product_id").select(
+        "order_id", "product_id", "orders")
+    one, other = counted.toDF("order_id", "product_a", "orders_a"), counted.toDF(
+        "order_id", "product_b", "orders_b")
     pairs = one.join(other, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy(
-        "product_a", "product_b").agg(F.count(F.lit(1)).alias("both"))
+        "product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("both"), F.max("orders_a").alias("orders_a"),
+        F.max("orders_b").alias("orders_b"))
     either = F.col("orders_a") + F.col("orders_b") - F.col("both")
-    similar = (pairs.join(counts.toDF("product_a", "orders_a"), "product_a")
-               .join(counts.toDF("product_b", "orders_b"), "product_b")
-               .withColumn("similarity", F.col("both") / either))
-    directed = similar.select(F.inline(F.array(
+    directed = pairs.withColumn("similarity", F.col("both") / either).select(F.inline(F.array(
         F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("neighbour"),
                  "similarity"),
         F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("neighbour"),
@@ -45,10 +46,16 @@ def recommend_products(orders: DataFrame, items: DataFrame, n: int = 10,
     basket = baskets(items)
     bought = (orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
               .join(basket, "order_id").select("customer_id", "product_id").distinct())
-    scores = (bought.join(product_neighbours(basket, neighbours), "product_id")
-              .groupBy("customer_id", F.col("neighbour").alias("product_id"))
-              .agg(F.sum("similarity").alias("score"))
-              .join(bought, ["customer_id", "product_id"], "left_anti"))
+    near = product_neighbours(basket, neighbours).groupBy("product_id").agg(
+        F.collect_list(F.struct(F.col("neighbour").alias("product_id"), "similarity")).alias("near"))
+    # What a customer bought goes along without a similarity, to be left out afterwards.
+    own = F.array(F.struct("product_id", F.lit(None).cast("double").alias("similarity")))
+    scores = (bought.join(near, "product_id", "left").repartition("customer_id")
+              .select("customer_id", F.inline(F.concat(own, F.coalesce("near", F.array()))))
+              .groupBy("customer_id", "product_id")
+              .agg(F.sum("similarity").alias("score"),
+                   F.count_if(F.col("similarity").isNull()).alias("bought"))
+              .where("bought = 0").drop("bought"))
     best = top_n_per_key(scores, ["customer_id"],
                          [F.round("score", 9).desc(), F.col("product_id")], n, "rank")
     return best.select("customer_id", "product_id", "score", F.col("rank").cast("int").alias("rank"))

@@ -5,9 +5,11 @@ pruning and filter pushdown into the Parquet scans, and partial aggregation befo
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from shopflow.plans.recommend import recommend_products
 from test_against_sql import CASES
 
 ATTACHES_ONE_ROW = {"average_revenue", "customer_rfm", "association_rules", "revenue_share"}
@@ -47,3 +49,19 @@ def test_winner_per_key_is_limited_before_the_shuffle(spark, data_dir, capsys):
     from shopflow.jobs import retail
     plan = _plan(retail.top_customer_by_spend(spark, os.path.join(data_dir, "sf0.001")), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_recommendations_shuffle_each_pair_once_and_no_candidates(spark):
+    items = spark.range(10).selectExpr("id % 3 AS order_id", "id AS product_id")
+    orders = spark.range(3).selectExpr("id AS order_id", "id % 2 AS customer_id")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = recommend_products(orders, items)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert keys.count("product_a, product_b") == 1
+    assert "product_a" not in keys and "product_b" not in keys
+    assert keys.count("customer_id, product_id") == 1  # what they bought, once each
