@@ -30,6 +30,8 @@ DOCS_PER_LANGUAGE = 4000
 SWITCH_PENALTY = 15.0
 #: Scores of words kept in a task's memory before they are forgotten and computed anew.
 WORDS_KEPT = 400_000
+#: Words whose n-grams are held at once; each byte of a word takes about a hundred bytes there.
+WORDS_AT_ONCE = 50_000
 NO_LANGUAGE = "und"
 
 #: First code points of the scripts' blocks; 0 stands for characters of no script.
@@ -89,12 +91,18 @@ class Model:
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log-likelihood of each word in each language, against the mean of the languages."""
+        scores = np.zeros((len(words), len(self.languages)), dtype=np.float32)
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            scores[i:i + WORDS_AT_ONCE] = self._scores(words[i:i + WORDS_AT_ONCE])
+        return scores
+
+    def _scores(self, words: list[bytes]) -> np.ndarray:
         owner, bucket, script = word_features(words)
         scores = np.stack([np.bincount(owner, self.weights[bucket, k], len(words))
                            for k in range(len(self.languages))], axis=1) / len(ORDERS)
         scores -= scores.mean(axis=1, keepdims=True)
         scores[script == 0] = 0
-        return (scores + self.allowed[script]).astype(np.float32)
+        return scores + self.allowed[script]
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,10 +129,11 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for language, text in zip(piece.column("lang").to_pylist(), texts):
                 by_language.setdefault(language, []).extend(words_of(text))
             for language, words in by_language.items():
-                _, bucket, script = word_features(words)
                 found = totals.setdefault(language, np.zeros(BUCKETS + N_SCRIPTS, np.int64))
-                found += np.bincount(np.concatenate([bucket, BUCKETS + script]),
-                                     minlength=len(found))
+                for i in range(0, len(words), WORDS_AT_ONCE):
+                    _, bucket, script = word_features(words[i:i + WORDS_AT_ONCE])
+                    found += np.bincount(np.concatenate([bucket, BUCKETS + script]),
+                                         minlength=len(found))
         for language, found in totals.items():
             at = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays(
@@ -235,11 +244,14 @@ def keep_known_languages(docs: DataFrame, least_share: float = 0.0) -> DataFrame
     The model learns from the rows that state a language. If none does, languages cannot be told
     apart, and only texts that are null or have no letter go. All columns are kept as they are.
     """
-    rows, model = docs.select(F.struct("*").alias("row"), F.col("text")), learn(docs)
-    found = identify(rows, model, keep=["row"])
+    # The other columns go together, so that none is replaced by a column of the result.
+    others = [docs[c] for c in docs.columns if c != "text"]
+    rows, model = docs.select(F.struct(*others).alias("row"), "text"), learn(docs)
+    found = identify(rows, model, keep=["row", "text"])
     known = (F.size("spans") > 0 if model.languages == [NO_LANGUAGE]
              else F.col("lang_pred") != NO_LANGUAGE)
-    return found.where(known & (F.col("score") >= least_share)).select("row.*")
+    return found.where(known & (F.col("score") >= least_share)).select(
+        [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

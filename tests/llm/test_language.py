@@ -1,5 +1,6 @@
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -48,6 +49,19 @@ def test_spans_scripts_and_odd_rows(spark):
     assert isinstance(learn(new.limit(0)), Model)
 
 
+def test_scoring_many_words_holds_few_of_their_ngrams():
+    rng = np.random.default_rng(3)
+    model = Model(["a", "b"], rng.normal(size=(1 << 16, 2)), np.zeros((16, 2)))
+    words = [b"word%d" % i for i in range(300_000)]
+    tracemalloc.start()
+    scores = model.word_scores(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    for i in (0, 49_999, 50_000, 299_999):
+        assert (scores[i] == model.word_scores([words[i]])[0]).all()
+
+
 def test_without_any_stated_language_only_texts_without_letters_go(spark):
     texts = [*TEXTS.values(), None, "", " 12 -- "]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
