@@ -8,7 +8,7 @@ left to adaptive execution, which broadcasts it only when its measured size is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.fields import calendar_date
@@ -55,13 +55,22 @@ def revenue_by_department_month(orders: DataFrame, items: DataFrame, products: D
     """Revenue and distinct orders per (month, department) for dated orders."""
     dim = product_dimension(products, categories, departments).select(
         "product_id", "department_id")
-    per_order_product = items.groupBy("order_id", "product_id").agg(F.sum("subtotal").alias("rev"))
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.trunc(calendar_date("order_date"), "month").alias("month"))
-    joined = (per_order_product.join(dated, "order_id")
-              .join(dim, "product_id", "left"))
+    lines = (items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "subtotal")
+             .join(dim, "product_id", "left").select("order_id", "department_id", "subtotal"))
+    # The join uses the order in which both sides are sorted here, and no list of orders is kept.
+    joined = (_first_of_order(lines, "department_id", "first_line")
+              .join(_first_of_order(dated, "month", "first_row"), "order_id"))
     return joined.groupBy("month", "department_id").agg(
-        money_sum("rev").alias("revenue"), F.countDistinct("order_id").alias("orders"))
+        money_sum("subtotal").alias("revenue"),
+        F.count_if(F.col("first_line") & F.col("first_row")).alias("orders"))
+
+
+def _first_of_order(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Mark one row of each order for every value of ``column``."""
+    same = Window.partitionBy("order_id", column).orderBy(column)
+    return rows.repartition("order_id").withColumn(name, F.row_number().over(same) == 1)
 
 
 def revenue_rollup(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

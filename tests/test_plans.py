@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from shopflow.plans.catalog import revenue_by_department_month
 from shopflow.plans.recommend import recommend_products
 from test_against_sql import CASES
 
@@ -65,3 +66,37 @@ def test_recommendations_shuffle_each_pair_once_and_no_candidates(spark):
     assert keys.count("product_a, product_b") == 1
     assert "product_a" not in keys and "product_b" not in keys
     assert keys.count("customer_id, product_id") == 1  # what they bought, once each
+
+
+def _plan_without_broadcasts(spark, df):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        return df()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def _retail(spark):
+    orders = spark.createDataFrame([], "order_id long, order_date timestamp_ntz, customer_id long, "
+                                       "order_status string")
+    items = spark.createDataFrame([], "order_item_id long, order_id long, product_id long, "
+                                      "quantity int, subtotal decimal(18,2), "
+                                      "product_price decimal(18,2)")
+    products = spark.createDataFrame([], "product_id long, category_id long, product_name string, "
+                                         "description string, price decimal(18,2), "
+                                         "image_url string")
+    categories = spark.createDataFrame([], "category_id long, department_id long, "
+                                           "category_name string")
+    departments = spark.createDataFrame([], "department_id long, department_name string")
+    return orders, items, products, categories, departments
+
+
+def test_department_revenue_keeps_no_table_of_orders(spark):
+    plan = _plan_without_broadcasts(
+        spark, lambda: revenue_by_department_month(*_retail(spark)))
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)
+    assert keys and not any("order_id" in k for k in keys)
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert sum("order_id" in k for k in shuffles) == 2  # the lines and the orders, once each
