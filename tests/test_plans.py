@@ -10,6 +10,7 @@ import re
 import pytest
 
 from shopflow.plans.catalog import revenue_by_department_month
+from shopflow.plans.documents import order_documents
 from shopflow.plans.recommend import recommend_products
 from test_against_sql import CASES
 
@@ -100,3 +101,9 @@ def test_department_revenue_keeps_no_table_of_orders(spark):
     assert keys and not any("order_id" in k for k in keys)
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     assert sum("order_id" in k for k in shuffles) == 2  # the lines and the orders, once each
+
+
+def test_order_documents_move_lines_before_gathering_them(spark):
+    plan = _plan_without_broadcasts(spark, lambda: order_documents(*_retail(spark)))
+    gathering = plan.rindex("partial_collect_set")
+    assert re.search(r"hashpartitioning\(order_id", plan[gathering:])
