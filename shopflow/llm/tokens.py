@@ -35,8 +35,9 @@ DICTIONARY_BYTES = 64 << 10
 #: Documents that the dictionary is trained on, about, and segments of each with their length in
 #: ids. The segments are spread evenly over the document.
 DICTIONARY_DOCS, SEGMENTS, SEGMENT_IDS = 2000, 8, 512
-#: Encoded words kept in a task's memory, about; of more, those that recur stay.
-WORDS_KEPT = 1_500_000
+#: Encoded words kept in a task's memory, about; of more, those that recur stay. Each piece of text
+#: is compared with all of them, so beyond this many, encoding rare words again takes less time.
+WORDS_KEPT = 400_000
 #: Words that are handed to the tokenizer as one text.
 WORDS_AT_ONCE = 100
 #: Punctuation that ends a word after a plain letter or digit. Other letters may become a letter and
@@ -184,8 +185,10 @@ def train_dictionary(docs: DataFrame, tokenizer: str, id_col: str, text_col: str
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(segments, own.encode_all(texts)), pa.binary())], names=["ids"])
 
-    rows = sample.mapInArrow(encode, "ids binary").limit(2 * DICTIONARY_DOCS).collect()
-    samples = [bytes(r.ids) for r in rows if r.ids]
+    # Collecting a limited table itself would read it in several rounds, the first with one task.
+    found = (sample.mapInArrow(encode, "ids binary").limit(2 * DICTIONARY_DOCS)
+             .agg(F.collect_list("ids").alias("ids")).first().ids)
+    samples = [bytes(ids) for ids in found if ids]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -250,7 +253,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard_no").rowsBetween(Window.unboundedPreceding, -1)
     shards = index.groupBy("shard_no").agg(F.sum("n_tokens").alias("n")).select(
         "shard_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    return index.join(shards, "shard_no").withColumn("start", F.col("_before") + F.col("in_shard"))
+    # Shards are few. A shuffle of the small index would leave few tasks to read the files.
+    return index.join(F.broadcast(shards), "shard_no").withColumn("start", F.col("_before") + F.col("in_shard"))
 
 
 def read_tokens(spark: SparkSession, path: str, index: DataFrame | None = None) -> DataFrame:

@@ -54,6 +54,13 @@ def test_many_known_words_do_not_slow_down_new_texts():
     assert time.process_time() - start < 4
 
 
+def test_known_words_stay_few_enough_to_compare_with():
+    own = Encoder(default_tokenizer())
+    for first in range(0, 560_000, 80_000):
+        own.count([" ".join(made_up_words(first, first + 80_000)).encode()])
+    assert len(own.words) < 500_000
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens, "WORDS_KEPT", 20)
     own = Encoder(default_tokenizer())
